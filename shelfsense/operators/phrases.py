@@ -94,6 +94,11 @@ def mixed_grams(tokens: Column, orders: Sequence[int] = (1, 2, 3), sep: str = "
 
 def gram_table(df: DataFrame, keys: Sequence[str], tokens: Column | str, grams_of,
                gram_col: str = "gram", count_col: str = "n") -> DataFrame:
-    """Explode ``grams_of(tokens)`` per row and count per ``(keys, gram)``."""
-    g = df.select(*keys, F.explode(grams_of(col_(tokens))).alias(gram_col))
+    """Explode ``grams_of(tokens)`` per row and count per ``(keys, gram)``.
+
+    The token array is projected as a column first, so gram expressions
+    that index into it read the array instead of re-tokenising the text.
+    """
+    toks = df.select(*keys, col_(tokens).alias("_toks"))
+    g = toks.select(*keys, F.explode(grams_of(F.col("_toks"))).alias(gram_col))
     return g.groupBy(*keys, gram_col).agg(F.count(F.lit(1)).alias(count_col))

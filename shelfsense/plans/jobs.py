@@ -289,3 +289,38 @@ def correct_query_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct query with its letter-only tokens spell-corrected."""
     return spelling.correct_queries(load_raw_pairs(spark, data_dir), best_spelling(spark, data_dir))
 
+
+
+# -- ingest and evaluation ---------------------------------------------------
+
+def ingest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated pairs of both tables, written partitioned by split and read back."""
+    from shelfsense.session import job_dir
+    from shelfsense.sources import ingest
+    res = ingest.ingest_pairs(load(spark, data_dir, "judged_pairs"), load(spark, data_dir, "unjudged_pairs"),
+                              job_dir(spark, "ingest_pairs", data_dir))
+    return res.valid
+
+
+def ingest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute rows without blank lines, written clustered by product and read back."""
+    from shelfsense.session import job_dir
+    from shelfsense.sources import ingest
+    res = ingest.ingest_attributes(load(spark, data_dir, "product_attrs"),
+                                   job_dir(spark, "ingest_attributes", data_dir))
+    return res.valid
+
+
+def ingest_held_out_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hidden grades with a ``scored`` flag, written and read back."""
+    from shelfsense.session import job_dir
+    from shelfsense.sources import ingest
+    res = ingest.ingest_held_out_grades(load(spark, data_dir, "held_out_grades"),
+                                        job_dir(spark, "ingest_held_out_grades", data_dir))
+    return res.valid
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four folds of the judged pairs, dealt round-robin within each grade."""
+    from shelfsense.operators.evaluation import stratified_folds as folds
+    return folds(load(spark, data_dir, "judged_pairs"), "relevance", 4)

@@ -63,13 +63,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelfsense/{job}/{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for ``job`` under the shared folder.
+def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
+    """A stable folder for ``job`` (over input ``source``) under the shared folder.
 
-    Reruns of the same job find what an earlier, stopped run saved there
-    (feature tables, fitted models, boosting checkpoints) and resume.
+    Reruns of the same job on the same input find what an earlier, stopped
+    run saved there (tables, fitted models, boosting checkpoints) and resume
+    or overwrite it.
     """
-    return f"{shared_dir(spark)}/shelfsense/{job}"
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12] if source else "default"
+    return f"{shared_dir(spark)}/shelfsense/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
