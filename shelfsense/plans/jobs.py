@@ -324,3 +324,63 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four folds of the judged pairs, dealt round-robin within each grade."""
     from shelfsense.operators.evaluation import stratified_folds as folds
     return folds(load(spark, data_dir, "judged_pairs"), "relevance", 4)
+
+
+# -- TF-IDF and LSA ------------------------------------------------------------
+
+def _text_tfidf(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
+    from shelfsense.operators import vectors
+    idf = vectors.fit_idf(load(spark, data_dir, "judged_pairs"), text)
+    pairs = load_raw_pairs(spark, data_dir).select("id", "split", text)
+    texts = pairs.where(F.col(text).isNotNull()).select(text).distinct()
+    weights = vectors.tfidf_weights(texts, [text], text, idf)
+    return pairs.join(weights, text).select("id", "split", "term", "weight")
+
+
+def title_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of title terms for every pair, fitted on the judged pairs."""
+    return _text_tfidf(spark, data_dir, "product_title")
+
+
+def query_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of query terms for every pair, fitted on the judged pairs."""
+    return _text_tfidf(spark, data_dir, "search_term")
+
+
+def description_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of description terms for every pair, fitted on the judged pairs.
+
+    A description counts once per judged pair of its product; weights are
+    computed once per product and joined to the pairs.
+    """
+    from shelfsense.operators import vectors
+    texts = load(spark, data_dir, "product_texts").select("product_uid", "product_description")
+    per_product = (load(spark, data_dir, "judged_pairs").groupBy("product_uid")
+                   .agg(F.count(F.lit(1)).alias("_rows")))
+    fit = per_product.join(texts, "product_uid", "left")
+    idf = vectors.fit_idf(fit, "product_description", rows="_rows")
+    weights = vectors.tfidf_weights(texts.where(F.col("product_uid").isNotNull()), ["product_uid"],
+                                    "product_description", idf)
+    pairs = load_raw_pairs(spark, data_dir).select("id", "split", "product_uid")
+    return pairs.join(weights, "product_uid").select("id", "split", "term", "weight")
+
+
+def title_lsa_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-dimensional LSA embedding of every pair's title (10 rows per pair)."""
+    from shelfsense.operators import vectors
+    judged = load(spark, data_dir, "judged_pairs")
+    idf = vectors.fit_idf(judged, "product_title")
+    pairs = load_raw_pairs(spark, data_dir).select("id", "split", "product_title")
+    titles = pairs.where(F.col("product_title").isNotNull()).select("product_title").distinct()
+    weights = vectors.tfidf_weights(titles, ["product_title"], "product_title", idf) \
+        .withColumnRenamed("product_title", "doc")
+    mult = (judged.where(F.col("product_title").isNotNull()).groupBy("product_title")
+            .agg(F.count(F.lit(1)).alias("mult")).withColumnRenamed("product_title", "doc"))
+    fit_entries = weights.join(mult.select("doc"), "doc", "left_semi")
+    v, _ = vectors.fit_svd(fit_entries, mult, k=10)
+    emb = vectors.project(weights, v).withColumnRenamed("doc", "product_title")
+    j = pairs.join(emb, "product_title", "left")
+    stacked = F.array(*[F.struct(F.lit(c).alias("component"),
+                                 F.coalesce(F.col(f"c{c}"), F.lit(0.0)).alias("value")) for c in range(1, 11)])
+    return j.select("id", "split", F.explode(stacked).alias("e")).select(
+        "id", "split", F.col("e.component").cast("int").alias("component"), F.col("e.value").alias("value"))

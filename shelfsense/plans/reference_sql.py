@@ -419,6 +419,38 @@ STRATIFIED_FOLDS = """SELECT id, CAST((row_number() OVER (PARTITION BY relevance
        AS fold FROM judged_pairs"""
 
 
+def _terms(x: str) -> str:
+    return (f"list_filter(regexp_extract_all(lower({x}), '{WORD}{{2,}}'), "
+            f"lambda w: NOT list_contains([{_sql_list(ENGLISH_STOP_WORDS)}], w))")
+
+
+def _tfidf(fit: str, text: str, rows: str) -> str:
+    return f"""WITH {RAW_PAIRS},
+fit AS ({fit}),
+n AS (SELECT count(*) AS n FROM fit),
+dft AS (SELECT term, count(*) AS df FROM (SELECT unnest(list_distinct({_terms('t')})) AS term FROM fit)
+        GROUP BY term),
+idf AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf FROM dft, n),
+tf AS (SELECT id, split, term, count(*) AS tf
+       FROM (SELECT id, split, unnest({_terms(text)}) AS term FROM {rows}) GROUP BY id, split, term),
+w AS (SELECT tf.id, tf.split, tf.term, tf.tf * idf.idf AS raw FROM tf JOIN idf ON idf.term = tf.term),
+nrm AS (SELECT id, split, sqrt(sum(raw * raw)) AS norm FROM w GROUP BY id, split)
+SELECT w.id, w.split, w.term, w.raw / nrm.norm AS weight
+FROM w JOIN nrm ON nrm.id = w.id AND nrm.split = w.split"""
+
+
+TITLE_TFIDF_WEIGHTS = _tfidf("SELECT product_title AS t FROM judged_pairs", "product_title", "raw")
+
+QUERY_TFIDF_WEIGHTS = _tfidf("SELECT search_term AS t FROM judged_pairs", "search_term", "raw")
+
+DESCRIPTION_TFIDF_WEIGHTS = _tfidf(
+    "SELECT d.product_description AS t FROM judged_pairs j "
+    "LEFT JOIN product_texts d ON d.product_uid = j.product_uid",
+    "product_description",
+    "(SELECT r.id, r.split, d.product_description FROM raw r "
+    "JOIN product_texts d ON d.product_uid = r.product_uid)")
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     return {name.lower(): sql for name, sql in globals().items()
