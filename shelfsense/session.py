@@ -89,3 +89,27 @@ def local_path(path: str) -> str:
 
 __all__ = ["build_session", "shared_dir", "run_dir", "job_dir", "path_exists",
            "local_path", "DEFAULT_CONF"]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run pandas code inside tasks pickle functions of this
+    package; when the package is not installed on the executors, a zip of
+    it is written to the shared folder and added with ``addPyFile``.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfsense_shipped", False):
+        return
+    root = pathlib.Path(__file__).resolve().parent
+    target = f"{shared_dir(spark)}/shelfsense/pyfiles/{uuid.uuid4().hex}.zip"
+    local = local_path(target)
+    pathlib.Path(local).parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for p in root.rglob("*.py"):
+            zf.write(p, p.relative_to(root.parent).as_posix())
+    sc.addPyFile(target)
+    sc._shelfsense_shipped = True
