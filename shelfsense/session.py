@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -70,10 +71,23 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     run saved there (tables, fitted models, boosting checkpoints) and resume
     or overwrite it.
     """
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12] if source else "default"
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"{source}|{code_version()}").hex[:12]
     return f"{shared_dir(spark)}/shelfsense/{job}/{tag}"
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of this package's source, so saved tables of older code are not reused."""
+    import hashlib
+    import pathlib
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent
+    for p in sorted(root.rglob("*.py")):
+        digest.update(p.relative_to(root).as_posix().encode())
+        digest.update(p.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
