@@ -1,0 +1,7 @@
+"""Streaming: none.
+
+Every input of the relevance pipeline is a bounded export file, and no job
+has watermarks, event-time windows or late data.  The batch jobs are
+idempotent (writes overwrite per job folder), so new exports are handled
+by rerunning the jobs on the new folder.
+"""
