@@ -114,13 +114,19 @@ def occurrence_count(tokens: Column, field: Column | str) -> Column:
     """Sum over tokens of non-overlapping literal occurrences in ``field``.
 
     Replacing every occurrence removes ``count * length(token)`` characters,
-    which gives the count without a regular expression.
+    which gives the count without a regular expression.  The field is bound
+    once per row as a lambda variable, so an expression such as
+    ``lower(description)`` is not re-evaluated for every token.
     """
     f = col_(field)
-    total = F.aggregate(
-        tokens, F.lit(0).cast("bigint"),
-        lambda acc, t: acc + ((F.length(f) - F.length(F.replace(f, t, F.lit(""))))
-                              / F.length(t)).cast("bigint"))
+
+    def count_in(fv: Column) -> Column:
+        size = F.length(fv)
+        return F.aggregate(
+            tokens, F.lit(0).cast("bigint"),
+            lambda acc, t: acc + ((size - F.length(F.replace(fv, t, F.lit("")))) / F.length(t)).cast("bigint"))
+
+    total = F.get(F.transform(F.array(f), count_in), 0)
     return F.when(f.isNull() | tokens.isNull(), F.lit(0)).otherwise(total).cast("bigint")
 
 
