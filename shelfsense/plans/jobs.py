@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.functions import text as tx
+from shelfsense.functions.partitioning import spread
 from shelfsense.functions.text import whitespace_tokens
 from shelfsense.operators import catalog, cleaning, expansion, features, phrases, profile, spelling
 from shelfsense.plans.common import load, load_enriched, load_pairs, load_raw_pairs
@@ -118,9 +119,14 @@ def _distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_pairs(spark, data_dir).select("product_title").distinct()
 
 
+def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product descriptions spread over all task slots for per-row text work."""
+    return spread(load(spark, data_dir, "product_texts"))
+
+
 def split_glued_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product descriptions with glued words separated, lower-cased."""
-    return load(spark, data_dir, "product_texts").select(
+    return _descriptions(spark, data_dir).select(
         "product_uid", tx.split_glued_words("product_description").alias("text"))
 
 
@@ -138,13 +144,13 @@ def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token of the cleaned text columns with its Porter stem."""
-    pairs = load_raw_pairs(spark, data_dir)
+    pairs = spread(load_raw_pairs(spark, data_dir))
     descriptions = load(spark, data_dir, "product_texts")
     attrs = load(spark, data_dir, "product_attrs")
     texts = [pairs.select(F.col("search_term").alias("t")),
              pairs.select(F.col("product_title").alias("t")),
-             descriptions.select(F.col("product_description").alias("t")),
-             catalog.brand_lookup(attrs).select(F.col("brand").alias("t")),
+             spread(descriptions).select(F.col("product_description").alias("t")),
+             spread(catalog.brand_lookup(attrs)).select(F.col("brand").alias("t")),
              catalog.concat_bullets(attrs, descriptions).select(F.col("bullets").alias("t"))]
     union = texts[0]
     for t in texts[1:]:
@@ -180,7 +186,7 @@ def title_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous bigrams of every lower-cased product description."""
-    texts = load(spark, data_dir, "product_texts").where(F.col("product_description").isNotNull())
+    texts = _descriptions(spark, data_dir).where(F.col("product_description").isNotNull())
     return phrases.gram_table(texts, ["product_uid"], whitespace_tokens(F.lower("product_description")),
                               lambda t: phrases.contiguous_grams(t, 2, " "))
 
@@ -253,12 +259,12 @@ def query_expansion_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus words with their frequency plus one."""
-    return spelling.word_frequency_model(load(spark, data_dir, "spelling_corpus"))
+    return spelling.word_frequency_model(spread(load(spark, data_dir, "spelling_corpus")))
 
 
 def catalog_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description words with their frequency plus one (NULL descriptions skipped)."""
-    texts = load(spark, data_dir, "product_texts").where(F.col("product_description").isNotNull())
+    texts = _descriptions(spark, data_dir).where(F.col("product_description").isNotNull())
     return spelling.word_frequency_model(texts, "product_description")
 
 
@@ -354,7 +360,7 @@ def description_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     computed once per product and joined to the pairs.
     """
     from shelfsense.operators import vectors
-    texts = load(spark, data_dir, "product_texts").select("product_uid", "product_description")
+    texts = _descriptions(spark, data_dir).select("product_uid", "product_description")
     per_product = (load(spark, data_dir, "judged_pairs").groupBy("product_uid")
                    .agg(F.count(F.lit(1)).alias("_rows")))
     fit = per_product.join(texts, "product_uid", "left")
