@@ -159,3 +159,37 @@ def test_correction_example(spark):
     best = spelling.best_spelling(tokens, spelling.spell_candidates(tokens, dictionary))
     out = {r.search_term: r.corrected for r in spelling.correct_queries(pairs, best).collect()}
     assert out == {"boat bot teh ca 2x4 zzzzzz": "boat bolt the abc 2x4 zzzzzz", "": ""}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.integers(1, 12)), max_size=15), min_size=2, max_size=3))
+def test_key_overlap_equals_set_regions(spark, tables):
+    names = [f"t{i}" for i in range(len(tables))]
+    frames = [(n, spark.createDataFrame([(v,) for v in vals], "product_uid bigint"))
+              for n, vals in zip(names, tables)]
+    got = {tuple(r[:len(names)]): r.n_products for r in profile.key_overlap(frames).collect()}
+    sets = [{v for v in vals if v is not None} for vals in tables]
+    for members in itertools.product([False, True], repeat=len(names)):
+        if not any(members):
+            continue
+        inside = set.union(*sets)
+        for s, m in zip(sets, members):
+            inside = inside & s if m else inside - s
+        assert got[members] == len(inside)
+    assert sum(got.values()) == len(set.union(*sets))
+
+
+def test_gram_table_survives_repartitioning(spark):
+    # titles made up for the test, with repeats, an empty text and a NULL
+    rows = [(1, "cordless drill kit"), (2, "drill bit set drill"), (3, ""), (4, None),
+            (5, "cordless drill kit"), (6, "x")]
+    df = spark.createDataFrame(rows, "product_uid bigint, product_title string")
+
+    def table(d):
+        out = phrases.gram_table(d, ["product_uid"], F.split(F.coalesce("product_title", F.lit("")), " +"),
+                                 lambda t: phrases.contiguous_grams(t, 2, " "))
+        return sorted(tuple(r) for r in out.collect())
+
+    base = table(df)
+    assert table(df.repartition(5)) == base
+    assert table(df.coalesce(1)) == base
