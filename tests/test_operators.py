@@ -193,3 +193,15 @@ def test_gram_table_survives_repartitioning(spark):
     base = table(df)
     assert table(df.repartition(5)) == base
     assert table(df.coalesce(1)) == base
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from shelfsense.functions.partitioning import spread
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, slots + 2)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+    keyed = spread(narrow.withColumnRenamed("id", "k"), "k")
+    assert keyed.rdd.getNumPartitions() == slots and keyed.count() == 100
