@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import functools
+import hashlib
+import os
+import pathlib
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -45,17 +49,17 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or getattr(sc, "_shelfsense_root", None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="shelfsense-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
+    # setCheckpointDir makes a subfolder of its own; the root stays the same for later calls
+    sc._shelfsense_root = root
     return root.rstrip("/")
 
 
@@ -69,17 +73,31 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
 
     Reruns of the same job on the same input find what an earlier, stopped
     run saved there (tables, fitted models, boosting checkpoints) and resume
-    or overwrite it.
+    or overwrite it.  The folder also depends on the input's files, so new or
+    changed data never meets results of the old.
     """
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"{source}|{code_version()}").hex[:12]
+    state = input_version(spark, source) if source else ""
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"{source}|{state}|{code_version()}").hex[:12]
     return f"{shared_dir(spark)}/shelfsense/{job}/{tag}"
 
 
+def input_version(spark: SparkSession, source: str) -> str:
+    """A digest of the path, size and modification time of every file under ``source``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return ""
+    files, seen = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
     """A digest of this package's source, so saved tables of older code are not reused."""
-    import hashlib
-    import pathlib
     digest = hashlib.sha1()
     root = pathlib.Path(__file__).resolve().parent
     for p in sorted(root.rglob("*.py")):
@@ -96,34 +114,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "shared_dir", "run_dir", "job_dir", "path_exists",
-           "local_path", "DEFAULT_CONF"]
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
-    Jobs that run pandas code inside tasks pickle functions of this
-    package; when the package is not installed on the executors, a zip of
-    it is written to the shared folder and added with ``addPyFile``.
+    Jobs that run pandas code inside tasks pickle functions of this package.
+    A zip of it is written to a temporary file of the driver, and
+    ``addPyFile`` serves that file to the executors, so the shared folder may
+    be on any file system.
     """
-    import pathlib
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_shelfsense_shipped", False):
         return
     root = pathlib.Path(__file__).resolve().parent
-    target = f"{shared_dir(spark)}/shelfsense/pyfiles/{uuid.uuid4().hex}.zip"
-    local = local_path(target)
-    pathlib.Path(local).parent.mkdir(parents=True, exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="shelfsense-code-")), "shelfsense.zip")
+    with zipfile.ZipFile(target, "w") as zf:
         for p in root.rglob("*.py"):
             zf.write(p, p.relative_to(root.parent).as_posix())
     sc.addPyFile(target)
     sc._shelfsense_shipped = True
+
+
+__all__ = ["build_session", "shared_dir", "run_dir", "job_dir", "path_exists",
+           "ship_package", "input_version", "DEFAULT_CONF"]
