@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsense.llm import decontamination, language_id, near_duplicates, passages, sentencepiece_codec
+from shelfsense.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    licenses,
+    near_duplicates,
+    passages,
+    quality,
+    sentencepiece_codec,
+    sharding,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +30,27 @@ def hash_fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth row of ``embeddings``."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", hash_fold(5) == 0)
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs, docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    score = quality.score(F.col("text"), model, docs)
+    return docs.select("doc_id", "held_out", score.alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with their place in the text."""
+    return licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = table(spark, folder, "documents").withColumn("held_out", hash_fold(3) == 1)
@@ -27,6 +59,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations and describe them by digests, read back from string and loss mask."""
+    out = chat_format.format_conversations(turns)
+    read = out.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"),
+                      chat_format.read_loss(F.col("segments")).alias("loss"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard of 24 and a slot in it for every document; the shards' bytes are nearly equal."""
+    return sharding.assign_shards(table(spark, folder, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document; class ids are document ids."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents")).drop("text_key")

@@ -29,7 +29,7 @@ REGISTERS = BANDS * ROWS
 #: Ends of the time cells.  A process is drawn cell by cell, as far as a document needs it.
 CELLS = [4.0 ** k for k in range(-4, 8)]
 #: Words whose shingles are held in memory at once.
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 17
 
 
 def word_hashes(text: Column) -> Column:

@@ -25,8 +25,8 @@ from shelfsense.llm.storage import prepare_python
 MARK = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
-#: Words that a Python process keeps with their ids (about 100 MB).
-REMEMBERED = 400_000
+#: Words that a Python process keeps with their ids (about 30 MB).
+REMEMBERED = 100_000
 _LINES = 64
 _WORD = re.compile(rf"\n|[ {MARK}]*[^ {MARK}\n]+|[ {MARK}]+")
 
