@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +189,25 @@ def _links(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
             .where(F.col("similarity") >= similarity))
 
 
+def _rare_pairs(nodes: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Pairs from different components that can be similar enough: none of these is left out.
+
+    If two sets overlap that much, they share one of their rarest elements: one
+    of the first ``size - ceil(similarity * size) + 1`` in order of frequency.
+    """
+    elements = nodes.join(items, "node").select("node", "component", F.size("items").alias("size"),
+                                                F.explode("items").alias("item"))
+    seen = elements.groupBy("item").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") > 1)
+    own = Window.partitionBy("node")
+    ranked = elements.join(seen, "item").withColumns({
+        "nth": F.row_number().over(own.orderBy("seen", "item")), "shared": F.count(F.lit(1)).over(own)})
+    single = F.col("size") - F.col("shared")
+    rare = ranked.where(F.col("nth") + single <= F.col("size") - F.ceil(F.col("size") * similarity) + 1)
+    left, right = (rare.select("item", F.col("node").alias(n), F.col("component").alias(c)) for n, c in ("xc", "yd"))
+    return left.join(right, "item").where(F.col("c") < F.col("d")) \
+        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row ``(doc_id, class_id, text_key, links)`` for each row of ``docs``.
 
@@ -199,17 +218,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes of their own.  Repeated rows get equal results.
 
     Within a band's bucket no list of all pairs is made: members are first held
-    against the bucket's smallest and largest node, and only members that are
-    then still in different classes are compared with each other.
+    against the bucket's most central text, and only members that are then
+    still in different classes, and share a rare shingle, are compared with each other.
     """
     prepare_python(docs.sparkSession)
     rows = docs.select("doc_id", text_key(F.col("text")).alias("node"), word_hashes(F.col("text")).alias("words"))
     signed = saved(rows.select("doc_id", "node", _bands("words").alias("bands")), "signatures")
     buckets = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.first("bands").alias("bands")) \
         .select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")) \
-        .where(F.col("first") != F.col("last"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     members = saved(buckets.join(shared, "bucket"), "buckets")
+    # the text that copies were made from shares more bands with them than they do with each other
+    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
     nodes = members.select("node").distinct()
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").join(nodes, "node", "left_semi")
     items = saved(texts.dropDuplicates(["node"])
@@ -218,7 +239,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def pairs(a: str, b: str, frame: DataFrame) -> DataFrame:
         return frame.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
 
-    stars = pairs("node", "first", members).union(pairs("node", "last", members)).distinct()
+    stars = saved(pairs("node", "centre", members.join(centres, "bucket")), "stars")
     links = saved(_links(stars, items, similarity), "links")
     parts = connected_components(links)
     # members of a bucket that are in different classes so far
@@ -226,10 +247,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
         .where(F.col("lo") != F.col("hi")).select("bucket")
-    rest = saved(placed.join(mixed, "bucket", "left_semi"), "undecided")
-    other = rest.select("bucket", F.col("node").alias("node2"), F.col("component").alias("component2"))
-    across = pairs("node", "node2", rest.join(other, "bucket").where(F.col("component") < F.col("component2"))) \
-        .join(stars, ["a", "b"], "left_anti")
+    rest = saved(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "undecided")
+    across = _rare_pairs(rest, items, similarity).join(stars, ["a", "b"], "left_anti")
     more = saved(_links(across, items, similarity), "links")
     if not more.isEmpty():
         links = links.union(more)
