@@ -16,7 +16,6 @@ functions   column expressions: text normalisation, tokens, stemming, ranks
 operators   DataFrame -> DataFrame jobs: catalogue, profile, phrases,
             expansion, spelling, features, vectors, models, evaluation
 plans       end-to-end jobs of (spark, data_dir) that read the tables
-streaming   notes on incremental use (all inputs are bounded files)
 """
 
 __version__ = "0.1.0"

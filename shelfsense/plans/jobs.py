@@ -354,23 +354,43 @@ def query_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF of description terms for every pair, fitted on the judged pairs.
+    """TF-IDF of description terms for every pair, fitted on the judged pairs."""
+    return _product_tfidf(spark, data_dir, _descriptions(spark, data_dir), "product_description")
 
-    A description counts once per judged pair of its product; weights are
-    computed once per product and joined to the pairs.
+
+def bullet_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of bullet terms for every pair, fitted on the judged pairs."""
+    bullets = catalog.concat_bullets(load(spark, data_dir, "product_attrs"), load(spark, data_dir, "product_texts"))
+    return _product_tfidf(spark, data_dir, bullets, "bullets")
+
+
+def _product_tfidf(spark: SparkSession, data_dir: str, texts: DataFrame, text: str) -> DataFrame:
+    """Weights of a text that belongs to the product: it counts once per judged pair.
+
+    They are computed once per product and joined to the pairs.
     """
     from shelfsense.operators import vectors
-    texts = _descriptions(spark, data_dir).select("product_uid", "product_description")
+    texts = texts.select("product_uid", text)
     per_product = (load(spark, data_dir, "judged_pairs").groupBy("product_uid")
                    .agg(F.count(F.lit(1)).alias("_rows")))
     fit = per_product.join(texts, "product_uid", "left")
-    idf = vectors.fit_idf(fit, "product_description", rows="_rows")
-    weights = vectors.tfidf_weights(texts.where(F.col("product_uid").isNotNull()), ["product_uid"],
-                                    "product_description", idf)
+    idf = vectors.fit_idf(fit, text, rows="_rows")
+    weights = vectors.tfidf_weights(texts.where(F.col("product_uid").isNotNull()), ["product_uid"], text, idf)
     pairs = load_raw_pairs(spark, data_dir).select("id", "split", "product_uid")
     return pairs.join(weights, "product_uid").select("id", "split", "term", "weight")
 
 
+def title_lsa_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest singular values of the judged titles' TF-IDF matrix, largest first."""
+    from shelfsense.operators import vectors
+    titles = load(spark, data_dir, "judged_pairs").where(F.col("product_title").isNotNull())
+    mult = titles.groupBy(F.col("product_title").alias("doc")).agg(F.count(F.lit(1)).alias("mult"))
+    idf = vectors.fit_idf(load(spark, data_dir, "judged_pairs"), "product_title")
+    _, sigma = vectors.fit_svd(vectors.tfidf_weights(mult, ["doc"], "doc", idf), mult, k=10)
+    return spark.createDataFrame([(i, float(s) if s > 1e-6 * sigma[0] else 0.0) for i, s in enumerate(sigma, 1)],
+                                 "component int, singular_value double")
+
+
 def title_lsa_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-dimensional LSA embedding of every pair's title (10 rows per pair)."""
     from shelfsense.operators import vectors

@@ -451,6 +451,12 @@ DESCRIPTION_TFIDF_WEIGHTS = _tfidf(
     "JOIN product_texts d ON d.product_uid = r.product_uid)")
 
 
+BULLET_TFIDF_WEIGHTS = _tfidf(
+    f"SELECT d.bullets AS t FROM judged_pairs j LEFT JOIN ({CONCAT_BULLETS}) d ON d.product_uid = j.product_uid",
+    "bullets",
+    f"(SELECT r.id, r.split, d.bullets FROM raw r JOIN ({CONCAT_BULLETS}) d ON d.product_uid = r.product_uid)")
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     return {name.lower(): sql for name, sql in globals().items()

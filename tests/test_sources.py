@@ -48,3 +48,13 @@ def test_attributes_quarantine_blank_lines(spark, tmp_path):
     res = ingest.ingest_attributes(attrs, str(tmp_path))
     assert sorted(r.attr_seq for r in res.valid.collect()) == [1, 3] and res.n_quarantined == 2
     assert res.valid.where(F.col("value").isNull()).count() == 0
+
+
+def test_attribute_lines_keep_their_order_over_several_files(spark, tmp_path):
+    # made-up bullets, numbered against their order
+    for part in range(3):
+        lines = "".join(f'{part},Bullet{9 - i:02d},"text {part * 4 + i}"\n' for i in range(4))
+        (tmp_path / f"part-{part}.csv").write_text("product_uid,name,value\n" + lines)
+    rows = files.read_catalog_csv(spark, str(tmp_path), "attributes").orderBy("attr_seq").collect()
+    assert [r["value"] for r in rows] == [f"text {i}" for i in range(12)]
+    assert [r["attr_seq"] for r in rows] == list(range(1, 13))
