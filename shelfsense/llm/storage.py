@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsense.session import run_dir, ship_package
 
 #: Rows handed to Python at once.  Documents can be very long, so a batch stays small.
-BATCH_ROWS = 512
+BATCH_ROWS = 256
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
