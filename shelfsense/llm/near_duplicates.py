@@ -193,7 +193,9 @@ def _rare_pairs(nodes: DataFrame, items: DataFrame, similarity: float) -> DataFr
     """Pairs from different components that can be similar enough: none of these is left out.
 
     If two sets overlap that much, they share one of their rarest elements: one
-    of the first ``size - ceil(similarity * size) + 1`` in order of frequency.
+    of the first ``size - ceil(similarity * size) + 1`` in order of frequency.  The
+    first element that they share also has enough elements after it on both
+    sides to make up the overlap, so other matches are passed over.
     """
     elements = nodes.join(items, "node").select("node", "component", F.size("items").alias("size"),
                                                 F.explode("items").alias("item"))
@@ -201,11 +203,20 @@ def _rare_pairs(nodes: DataFrame, items: DataFrame, similarity: float) -> DataFr
     own = Window.partitionBy("node")
     ranked = elements.join(seen, "item").withColumns({
         "nth": F.row_number().over(own.orderBy("seen", "item")), "shared": F.count(F.lit(1)).over(own)})
-    single = F.col("size") - F.col("shared")
-    rare = ranked.where(F.col("nth") + single <= F.col("size") - F.ceil(F.col("size") * similarity) + 1)
-    left, right = (rare.select("item", F.col("node").alias(n), F.col("component").alias(c)) for n, c in ("xc", "yd"))
-    return left.join(right, "item").where(F.col("c") < F.col("d")) \
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    # elements that no other text has come first
+    left_over = F.col("shared") - F.col("nth")
+    rare = saved(ranked.where(left_over + 1 >= F.col("size") * similarity - 1e-6)
+                 .select("item", "node", "component", "size", left_over.alias("after")), "rare-shingles")
+    # elements within one component, such as those of a large group of copies, can't give a pair
+    crossing = rare.groupBy("item").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where(F.col("lo") != F.col("hi")).select("item")
+    rare = saved(rare.join(crossing, "item", "left_semi"), "rare-shingles")
+    left, right = rare.alias("x"), rare.alias("y")
+    overlap = 1 + F.least("x.after", "y.after")
+    needed = (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6
+    return left.join(right, (F.col("x.item") == F.col("y.item")) & (F.col("x.component") < F.col("y.component"))
+                     & (overlap >= needed)) \
+        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -83,6 +83,21 @@ def test_table_classes_match_all_pairs(spark, data_root):
     assert [got[r["doc_id"]] for r in rows] == want
 
 
+def test_rare_pairs_leave_no_similar_pair_out(spark):
+    rng = random.Random(8)
+    sets = []
+    for _ in range(25):  # sets with a common core, some nearly equal
+        core = rng.sample(range(40), rng.choice([5, 10, 15, 25]))
+        sets += [sorted({*core, *rng.sample(range(90), rng.randrange(4))}) for _ in range(4)]
+    items = spark.createDataFrame(list(enumerate(sets)), "node long, items array<long>")
+    nodes = spark.createDataFrame([(i, i % 7) for i in range(len(sets))], "node long, component long")
+    found = {(r["a"], r["b"]) for r in nd._rare_pairs(nodes, items, 0.8).collect()}
+    want = {(j, i) for i, j in itertools.combinations(range(len(sets)), 2)
+            if i % 7 != j % 7 and len({*sets[i]} & {*sets[j]}) >= 0.8 * len({*sets[i]} | {*sets[j]})}
+    assert len(want) > 20 and want <= found
+    assert all(a % 7 != b % 7 for a, b in found)
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
