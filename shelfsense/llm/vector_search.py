@@ -4,11 +4,14 @@ Vectors are dealt to lists around centroids.  Within a probed list, candidates
 are compared on randomly rotated vectors, a block of columns at a time; after each
 block a hypothesis test abandons the candidates whose distance so far
 makes a place among the best unlikely.  One more dimension, which makes all vectors equally
-long, turns the largest inner product into the smallest distance.
+long, turns the largest inner product into the smallest distance.  How many lists are
+probed follows from the exact neighbours of some of the queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,8 +22,12 @@ from shelfsense.llm.storage import prepare_python, saved
 COLUMNS = 16
 #: How far below its expectation a partial distance may lie by chance, in units of 1 / sqrt(columns).
 DOUBT = 2.1
-#: Vectors of a list that one task holds.
+#: Vectors of a list, and queries for it, that one task holds.
 BLOCK = 20_000
+#: Queries whose exact neighbours decide how many lists are probed.
+TRIALS = 256
+#: Vectors that every query is compared with first; what scores below the best of them is not passed on.
+FIRST = 10_000
 RESULT = "query long, key long, score double"
 
 
@@ -66,6 +73,37 @@ def _centroids(sample: np.ndarray, lists: int, turns: int = 8) -> np.ndarray:
     return centres
 
 
+def _exact_lists(indexed: DataFrame, names: np.ndarray, asked: np.ndarray, k: int) -> pd.DataFrame:
+    """The lists that hold the ``k`` best vectors of each trial query: rows ``(trial, list)``, from all vectors."""
+    shared = indexed.sparkSession.sparkContext.broadcast((names, asked))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, queries = shared.value
+        scores, lists = np.full((len(own), k), -np.inf), np.full((len(own), k), -1)
+        for pdf in batches:
+            new = queries @ np.stack(pdf["v"].to_numpy()).T
+            new[own[:, None] == pdf["key"].to_numpy()] = -np.inf
+            scores = np.column_stack([scores, new])
+            lists = np.column_stack([lists, np.broadcast_to(pdf["list"].to_numpy(), new.shape)])
+            top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            scores, lists = np.take_along_axis(scores, top, 1), np.take_along_axis(lists, top, 1)
+        trial, at = np.nonzero(scores > -np.inf)
+        yield pd.DataFrame({"trial": trial, "list": lists[trial, at], "score": scores[trial, at]})
+
+    order = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "list"))
+    return indexed.select("key", "v", "list").mapInPandas(best, "trial int, list int, score double") \
+        .withColumn("n", order).where(F.col("n") <= k).select("trial", "list").toPandas()
+
+
+def _probes_for(recall: float, centroids: np.ndarray, asked: np.ndarray, exact: pd.DataFrame) -> int:
+    """The fewest nearest lists of each query that together hold the share ``recall`` of the exact neighbours."""
+    if exact.empty:
+        return 1
+    turn = np.argsort(_nearest_lists(centroids, asked, len(centroids)), axis=1)
+    needed = np.sort(turn[exact["trial"], exact["list"]]) + 1
+    return int(needed[max(0, int(np.ceil(recall * len(needed))) - 1)])
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector is finite and not zero, in double precision."""
     wide = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
@@ -74,14 +112,15 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 400, probes: int = 24,
-           sample_rows: int = 40_000) -> DataFrame:
+           sample_rows: int = 40_000, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each query: rows ``(query_id, rank, vec_id, score)``.
 
     Both tables have ``vec_id`` and ``embedding``.  A query's own id is no candidate, ties go to the smaller
     id, and ``score`` is the exact inner product in double precision.  Null, zero and non-finite vectors
     take no part, nor do vectors whose length differs from the most common one.  Equal vectors are
     searched once and stand for all their ids.  Centroids come from about ``sample_rows``
-    vectors; every vector is indexed.
+    vectors; every vector is indexed.  At least ``probes`` lists are probed for each query, and as many more as
+    hold the share ``recall`` of the exact neighbours of ``TRIALS`` queries.
     """
     spark = vectors.sparkSession
     prepare_python(spark)
@@ -114,11 +153,34 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int =
         return lists_of
 
     indexed = saved(distinct.select("key", "v", near(1, False)("v")[0].alias("list")), "index")
-    sizes = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    wanted = keys.dropDuplicates(["query"]).select("query", "v")
+    if lists > probes:
+        trials = wanted.orderBy(F.xxhash64("query"), "query").limit(TRIALS).toPandas()
+        if len(trials):
+            asked_for = np.stack(trials["v"].to_numpy())
+            exact = _exact_lists(indexed, trials["query"].to_numpy(), asked_for, k)
+            flat = np.column_stack([asked_for, np.zeros(len(asked_for))])
+            probes = max(probes, _probes_for(recall, centres, flat, exact))
+    first = spark.sparkContext.broadcast(np.stack(some["v"].to_numpy()[:FIRST]))
+
+    @F.pandas_udf("double")
+    def least(v: pd.Series) -> pd.Series:
+        if len(first.value) <= k:
+            return pd.Series(np.full(len(v), -np.inf))
+        scores = np.stack(v.to_numpy()) @ first.value.T
+        bound = np.partition(scores, -k - 1, axis=1)[:, -k - 1]
+        return pd.Series(bound - 1e-9 * (1 + np.abs(scores).max(axis=1)))
+
+    wanted = saved(wanted.withColumn("least", least("v")), "bounds")
+    probed = wanted.select("query", "v", "least", F.explode(near(probes, True)("v")).alias("list"))
+    sizes = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).join(
+        probed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rounds")), "list")
+    sizes = saved(sizes, "list-sizes")
     points = indexed.join(F.broadcast(sizes), "list") \
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    probed = keys.dropDuplicates(["query"]).select("query", "v", F.explode(near(probes, True)("v")).alias("list")) \
-        .join(F.broadcast(sizes), "list") \
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")) \
+        .withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
+    probed = probed.join(F.broadcast(sizes), "list") \
+        .withColumn("round", F.pmod(F.xxhash64("query"), F.col("rounds")).cast("int")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -129,15 +191,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int =
         x, q = np.stack(left["v"].to_numpy()), np.stack(right["v"].to_numpy())
         points, asked = lengthened(x, longest) @ turn, np.column_stack([q, np.zeros(len(q))]) @ turn
         names, out = left["key"].to_numpy(), []
-        for query, plain, turned in zip(right["query"], q, asked, strict=True):
+        for query, least_score, plain, turned in zip(right["query"], right["least"], q, asked, strict=True):
             found = scan(points, turned, k + 1)
             scores = x[found] @ plain
+            found, scores = found[scores >= least_score], scores[scores >= least_score]
             best = np.lexsort((names[found], -scores))[:k + 1]
             out.append(pd.DataFrame({"query": query, "key": names[found][best], "score": scores[best]}))
         return pd.concat(out)
 
-    found = points.select("list", "block", "key", "v").groupBy("list", "block").cogroup(
-        probed.select("list", "block", "query", "v").groupBy("list", "block")).applyInPandas(compare, RESULT)
+    part = ["list", "block", "round"]
+    found = points.select(*part, "key", "v").groupBy(*part).cogroup(
+        probed.select(*part, "query", "v", "least").groupBy(*part)).applyInPandas(compare, RESULT)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     top = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     result = top.join(distinct.select("key", F.explode("ids").alias("vec_id")), "key") \

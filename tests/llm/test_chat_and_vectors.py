@@ -39,3 +39,15 @@ def test_search_finds_the_nearest(spark):
         assert np.allclose(own["score"], scores[own["vec_id"]])
     assert out["query_id"].nunique() == 150 and hits >= 0.9 * 1500
     assert vector_search.search(table.where("vec_id > 5006"), table, 10).count() == 0
+
+
+def test_search_finds_the_nearest_among_many_lists(spark):
+    x = np.random.default_rng(4).normal(size=(6000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = vector_search.search(table, table.where("vec_id % 20 = 0"), 10, list_size=20).toPandas()
+    hits = 0
+    for q, own in out.groupby("query_id"):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(own["vec_id"]))
+    assert out["query_id"].nunique() == 300 and hits >= 0.9 * 3000
