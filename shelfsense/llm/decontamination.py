@@ -1,10 +1,12 @@
 """Documents that contain benchmark items, also with other numbers, names or units.
 
 Both sides are turned into templates: numbers, capitalised words and units of
-measurement become typed placeholders.  Windows of template words are joined by
-hash, and matches on one diagonal form an alignment.  An alignment counts if its
-slots are filled consistently: the same value in the benchmark always stands for
-the same value in the document.  Everything runs as Spark expressions.
+measurement become typed placeholders.  Windows of template words, and of plain
+lower-case words, are joined by hash, and matches on one diagonal form an
+alignment.  Its literal windows always count, the others if the slots in matched windows are filled
+consistently: the same value in the benchmark always stands for the same value in
+the document, and a value that the document keeps stands for no other one.
+Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -52,54 +54,76 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _hashes(coded: Column) -> Column:
+    return _let(coded, lambda c: F.transform(
+        F.sequence(F.lit(1), F.size(c) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(c, i, WINDOW))))
+
+
 def _windows(text: Column) -> Column:
-    """A hash for each window of template words."""
-    coded = F.transform(words(text), lambda w: F.xxhash64(template(w)))
-    return _let(coded, lambda c: F.when(F.size(c) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(c) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(c, i, WINDOW)))))
+    """Place and hash of each window of template words, and of each window of lower-case words that differs from it."""
+    def both(own: Column) -> Column:
+        typed = _hashes(F.transform(own, lambda w: F.xxhash64(template(w))))
+        plain = _hashes(F.transform(own, lambda w: F.xxhash64(F.lower(w))))
+        pairs = F.arrays_zip(typed.alias("typed"), plain.alias("plain"))
+        return F.flatten(F.transform(pairs, lambda p, i: F.transform(
+            F.array_distinct(F.array(p["typed"], p["plain"])), lambda h: F.struct(i.alias("at"), h.alias("window")))))
+
+    return _let(words(text), lambda own: F.when(F.size(own) >= WINDOW, both(own)))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Columns: ``doc_id``, ``doc_key`` (a hash of ``doc_id`` and ``text``), ``item_id``, ``coverage`` (share of the
-    item's windows found), ``verbatim`` (false if slots were filled anew).  An item
+    item's windows found), ``verbatim`` (false if slots were filled anew; case does not matter).  An item
     is contained from ``min_coverage`` on.  Null texts and texts of fewer than
     eight words match nothing, and repeated rows give one result.
     """
     items = benchmark.select("item_id", "text", words(F.col("text")).alias("item_words")).where(F.size("item_words") >= WINDOW) \
         .dropDuplicates()
     items = saved(items.withColumn("item_key", F.xxhash64("item_id", "item_words")), "benchmark-items")
-    wanted = saved(items.select("item_key", F.posexplode(_windows(F.col("text"))).alias("item_at", "window")),
-                   "benchmark-windows")
+    wanted = saved(items.select("item_key", F.explode(_windows(F.col("text"))).alias("w"))
+                   .select("item_key", F.col("w.at").alias("item_at"), "w.window"), "benchmark-windows")
     small = wanted.count() <= BROADCAST_WINDOWS
     key = F.xxhash64("doc_id", "text")
-    seen = docs.select(key.alias("doc_key"), F.posexplode(_windows(F.col("text"))).alias("doc_at", "window"))
+    seen = docs.select(key.alias("doc_key"), F.explode(_windows(F.col("text"))).alias("w")) \
+        .select("doc_key", F.col("w.at").alias("doc_at"), "w.window")
     # one row for each item, document and diagonal
     lines = saved(seen.join(F.broadcast(wanted) if small else wanted, "window")
                   .groupBy("doc_key", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-                  .agg(F.count_distinct("item_at").alias("found")), "alignments")
+                  .agg(F.collect_set("item_at").alias("found")), "alignments")
     enough = lines.join(items.select("item_key", (F.size("item_words") - (WINDOW - 1)).alias("windows")), "item_key") \
-        .groupBy("doc_key", "item_key").agg((F.sum("found") / F.first("windows")).alias("share")) \
+        .groupBy("doc_key", "item_key").agg((F.sum(F.size("found")) / F.first("windows")).alias("share")) \
         .where(F.col("share") >= min_coverage)
     lines = lines.join(enough.select("doc_key", "item_key"), ["doc_key", "item_key"], "left_semi")
     held = docs.select("doc_id", key.alias("doc_key"), "text").join(lines.select("doc_key").distinct(), "doc_key", "left_semi") \
         .dropDuplicates(["doc_key"]).select("doc_id", "doc_key", words(F.col("text")).alias("doc_words"))
     both = lines.join(items, "item_key").join(held, "doc_key")
-    # the stretch of the document beside the item, from the item's first word inside the document
-    skip = F.greatest(-F.col("shift"), F.lit(0))
-    beside = F.zip_with(
-        F.slice("item_words", skip + 1, F.size("item_words")),
-        F.slice("doc_words", F.col("shift") + skip + 1, F.size("item_words") - skip),
-        lambda ours, theirs: F.struct(ours.alias("ours"), theirs.alias("theirs")))
-    same = F.filter(beside, lambda p: F.coalesce(template(p["ours"]) == template(p["theirs"]), F.lit(False)))
-    slots = F.array_distinct(F.filter(same, lambda p: is_slot(p["ours"])))
-    judged = both.select("doc_id", "doc_key", "item_id", "item_words", "found", same.alias("same"), slots.alias("slots"))
-    # "slots" holds distinct pairs: neither side's value may stand in two of them
+
+    def ours(at: Column) -> Column:
+        return F.slice("item_words", at + 1, WINDOW)
+
+    def theirs(at: Column) -> Column:
+        return F.slice("doc_words", at + F.col("shift") + 1, WINDOW)
+
+    def lower(own: Column) -> Column:
+        return F.transform(own, F.lower)
+
+    filled = F.transform("found", lambda at: F.filter(
+        F.zip_with(ours(at), theirs(at), lambda a, b: F.struct(
+            F.lower(a).alias("ours"), F.lower(b).alias("theirs"), is_slot(a).alias("slot"))), lambda p: p["slot"]))
+    judged = both.select("doc_id", "doc_key", "item_id", "item_words", "found",
+                         F.filter("found", lambda at: lower(ours(at)) == lower(theirs(at))).alias("literal"),
+                         F.array_distinct(F.flatten(filled)).alias("slots"))
+    kept = F.filter("slots", lambda p: p["ours"] == p["theirs"])["theirs"]
+    # "slots" holds distinct pairs: no benchmark value may stand in two of them
     consistent = (F.size(F.array_distinct("slots.ours")) == F.size("slots")) \
-        & (F.size(F.array_distinct("slots.theirs")) == F.size("slots"))
-    return (judged.where(consistent)
-            .groupBy("doc_id", "doc_key", "item_id").agg(
-                F.least(F.sum("found") / F.first(F.size("item_words") - (WINDOW - 1)), F.lit(1.0)).alias("coverage"),
-                F.min(F.forall("slots", lambda p: p["ours"] == p["theirs"])).alias("verbatim"))
-            .where(F.col("coverage") >= min_coverage))
+        & ~F.exists("slots", lambda p: (p["ours"] != p["theirs"]) & F.array_contains(kept, p["theirs"]))
+    counted = judged.withColumn("counted", F.when(consistent, F.col("found")).otherwise(F.col("literal")))
+    return (counted.where(F.size("counted") > 0)
+            .groupBy("doc_id", "doc_key", "item_id", "item_words").agg(
+                (F.size(F.array_distinct(F.flatten(F.collect_list("counted"))))
+                 / (F.size("item_words") - (WINDOW - 1))).alias("coverage"),
+                F.min(F.size("counted") == F.size("literal")).alias("verbatim"))
+            .where(F.col("coverage") >= min_coverage)
+            .groupBy("doc_id", "doc_key", "item_id").agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim")))
