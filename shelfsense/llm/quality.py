@@ -113,10 +113,17 @@ def _train(x: np.ndarray, y: np.ndarray, hidden: int = 32, turns: int = 1500, de
     return layers
 
 
+def examples(labelled: DataFrame, most: int) -> DataFrame:
+    """About ``most`` labelled rows at most, chosen by a hash of ``doc_id`` and ``text``; copies count like other rows."""
+    known = labelled.where(F.col("label").isNotNull())
+    share = min(1.0, most / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) <= int(share * 1_000_003))
+
+
 def fit(docs: DataFrame, labelled: DataFrame, max_examples: int = 8_000) -> QualityModel:
-    """Learn word vectors from all ``docs`` and the network from ``labelled`` (``text``, ``label`` 0 or 1).
+    """Learn word vectors from all ``docs`` and the network from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
-    About ``max_examples`` labelled rows at most are used, chosen by a hash of the text; rows without
+    About ``max_examples`` labelled rows at most are used, chosen by a hash of id and text; rows without
     a label are left out.  With labels of one kind only, every score is near that label.
     """
     spark = docs.sparkSession
@@ -127,9 +134,7 @@ def fit(docs: DataFrame, labelled: DataFrame, max_examples: int = 8_000) -> Qual
     if len(sums):
         vectors[sums["bucket"]] = np.stack(sums["vector"].to_numpy())
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    known = labelled.where(F.col("label").isNotNull())
-    share = min(1.0, max_examples / max(1, known.count()))
-    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= int(share * 1_000_003))
+    some = examples(labelled, max_examples)
     model = QualityModel(vectors, (np.zeros(WIDTH + 1), np.ones(WIDTH + 1)), [], 1.0)
     rows = some.select("label", _features(F.col("text"), vectors, some).alias("x")).toPandas()
     if rows.empty:
