@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.llm import (
+    byte_pairs,
     chat_format,
     decontamination,
+    fill_in_middle,
     language_id,
     licenses,
     near_duplicates,
@@ -17,6 +19,7 @@ from shelfsense.llm import (
     quality,
     sentencepiece_codec,
     sharding,
+    source_divergence,
     vector_search,
 )
 
@@ -103,3 +106,29 @@ def document_tokens(spark: SparkSession, folder: str, model_path: str | None = N
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return sentencepiece_codec.tokenize(docs, sentencepiece_codec.load_model(path)).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, described by digests of the result and of the text rebuilt from it."""
+    out = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("fim_text"), F.col("fim_form"))
+    return out.select("doc_id", F.col("units").alias("n"), F.col("fim_form").alias("form"), "prefix_chars", "middle_chars",
+                      F.sha2("fim_text", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of byte-level BPE tokens of every document, with digests of the ids and of the text decoded from them.
+
+    ``vocabulary`` is a file of the ``tokenizers`` library; by default ``byte_bpe_50k.json`` in the
+    folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    codec = byte_pairs.load_codec(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    out = byte_pairs.tokenize(docs, codec).withColumn("decoded", byte_pairs.decoded(F.col("packed_ids"), codec))
+    return out.select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ: distances between them, and the terms that mark each one."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
