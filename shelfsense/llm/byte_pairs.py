@@ -1,8 +1,8 @@
 """Byte-level BPE: encoding and decoding of text columns.
 
-A text is cut into words, and each word starts as single bytes.  The part boundaries
-of a word and the merge ranks of neighbouring parts stand in two contiguous
-arrays.  The smallest rank is found by scanning, its boundary goes, and the ranks on both
+A text is cut into words, and each word starts as single bytes.  The parts of a word
+and the merge ranks at their boundaries stand in two contiguous arrays.  The
+smallest rank is found by scanning, its boundary goes, and the ranks on both
 sides are looked up anew.  That is quadratic in the word's length but quick for
 short words; long ones keep their ranks in a heap and get the same parts.
 """
@@ -10,10 +10,10 @@ short words; long ones keep their ranks in a heap and get the same parts.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
-from collections.abc import Iterable
+from array import array
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from shelfsense.llm.storage import prepare_python
 
-#: How a text is cut into words: contractions, letters, digits, other signs, white space.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+" \
+#: How a text is cut into words: letters, digits, contractions, other signs, white space.
+WORDS = r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]+" \
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Words of more bytes are merged with a heap.
 SHORT = 400
-#: Words that a task keeps with their ids (about 30 MB).
-REMEMBERED = 200_000
+#: Words that a task keeps with their ids (about 50 MB).
+REMEMBERED = 300_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -45,90 +45,89 @@ class Words(dict[str, bytes]):
         self.codec = codec
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.codec.word_ids(word.encode())
+        raw = word.encode()
+        short = len(raw) <= SHORT
+        parts = self.codec.merged(raw) if short else self.codec.merged_long(raw)
+        ids = array("I", parts).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
-        if len(word) <= SHORT:
+        if short:
             self[word] = ids
         return ids
 
 
 class Codec:
-    """A vocabulary with merge ranks, and texts that stand for one id each (``special``)."""
+    """A byte-level BPE vocabulary.
 
-    def __init__(self, ids: dict[bytes, int], ranks: dict[tuple[bytes, bytes], int], special: dict[str, int]) -> None:
-        self.ids, self.ranks, self.special = ids, ranks, special
+    ``tokens`` has the bytes of every id and ``merges`` the pairs of ids that may join, by rank, each with the
+    id that they form.  Texts in ``special`` stand for one id each.
+    """
+
+    def __init__(self, tokens: dict[int, bytes], merges: list[tuple[int, int, int]], special: dict[str, int]) -> None:
+        self.tokens, self.merges, self.special = tokens, merges, special
+        self.rank = {left << 32 | right: i for i, (left, right, _) in enumerate(merges)}
+        self.joined = [whole for *_, whole in merges]
+        self.single = {t[0]: i for i, t in tokens.items() if len(t) == 1}
         self.words = Words(self)
         self.pattern = regex.compile(WORDS)
-        self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.tokens = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
-
-    def __reduce__(self) -> tuple[type[Codec], tuple[dict[bytes, int], dict[tuple[bytes, bytes], int], dict[str, int]]]:
-        return Codec, (self.ids, self.ranks, self.special)
+        self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
-    def boundaries(self, word: bytes) -> list[int]:
-        """Where the parts of a short word end up, found by scanning its ranks."""
-        never = len(self.ranks)
-        bounds = list(range(len(word) + 1))
+    def __reduce__(self) -> tuple[type[Codec], tuple[dict[int, bytes], list[tuple[int, int, int]], dict[str, int]]]:
+        return Codec, (self.tokens, self.merges, self.special)
 
-        def rank(i: int) -> int:
-            a, b, c = bounds[i:i + 3]
-            return self.ranks.get((word[a:b], word[b:c]), never)
-
-        ranks = [rank(i) for i in range(len(word) - 1)]
+    def merged(self, word: bytes) -> list[int]:
+        """The ids of a short word: its parts and their ranks stand in two arrays, and the least rank is scanned for."""
+        rank, never = self.rank.get, len(self.merges)
+        parts = [self.single[b] for b in word]
+        ranks = [rank(a << 32 | b, never) for a, b in itertools.pairwise(parts)]
         while ranks and (least := min(ranks)) < never:
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
+            parts[i] = self.joined[least]
+            del parts[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = rank(i)
+                ranks[i] = rank(parts[i] << 32 | parts[i + 1], never)
             if i:
-                ranks[i - 1] = rank(i - 1)
-        return bounds
+                ranks[i - 1] = rank(parts[i - 1] << 32 | parts[i], never)
+        return parts
 
-    def long_boundaries(self, word: bytes) -> list[int]:
+    def merged_long(self, word: bytes) -> list[int]:
         """The same for a word of any length: a heap of ranks over linked parts."""
-        n = len(word)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
+        parts, n = [self.single[b] for b in word], len(word)
+        after, before = list(range(1, n + 1)), list(range(-1, n))
         heap: list[tuple[int, int, int, int]] = []
 
         def offer(a: int) -> None:
             if a >= 0 and (b := after[a]) < n:
-                c = after[b]
-                rank = self.ranks.get((word[a:b], word[b:c]))
+                rank = self.rank.get(parts[a] << 32 | parts[b])
                 if rank is not None:
-                    heapq.heappush(heap, (rank, a, b, c))
+                    heapq.heappush(heap, (rank, a, parts[a], parts[b]))
 
-        for a in range(n - 1):
+        for a in range(n):
             offer(a)
         while heap:
-            _, a, b, c = heapq.heappop(heap)
-            if after[a] == b and after[b] == c:
-                after[a], after[b], before[c] = c, -1, a
+            rank, a, left, right = heapq.heappop(heap)
+            b = after[a]
+            if parts[a] == left and b < n and parts[b] == right:
+                parts[a], parts[b] = self.joined[rank], -1
+                after[a] = after[b]
+                before[after[a]] = a
                 offer(before[a])
                 offer(a)
-        bounds = [0]
-        while bounds[-1] < n:
-            bounds.append(after[bounds[-1]])
-        return bounds
-
-    def word_ids(self, word: bytes) -> bytes:
-        bounds = self.boundaries(word) if len(word) <= SHORT else self.long_boundaries(word)
-        return np.array([self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])], dtype="<u4").tobytes()
+        return [p for p in parts if p >= 0]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        pieces = self.parts.split(text) if self.special else [text]
         out = []
-        for i, piece in enumerate(pieces):
+        for i, piece in enumerate(self.around.split(text) if self.special else [text]):
             if i % 2:
-                out.append(np.array([self.special[piece]], dtype="<u4").tobytes())
+                out.append(array("I", [self.special[piece]]).tobytes())
             else:
                 out.extend(map(self.words.__getitem__, self.pattern.findall(piece)))
         return b"".join(out)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.tokens.__getitem__, array("I", packed))).decode("utf-8", "replace")
 
 
 def load_codec(path: str) -> Codec:
@@ -148,35 +147,36 @@ def load_codec(path: str) -> Codec:
         return bytes(alphabet[c] for c in token)
 
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ids = {raw(token): i for token, i in model["vocab"].items() if token not in special}
+    ids = {token: i for token, i in model["vocab"].items() if token not in special}
     merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-    return Codec(ids, {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}, special)
-
-
-def encoded(text: Column, codec: Codec) -> Column:
-    """Token ids of a text column, packed as little-endian 32-bit integers; null texts stay null."""
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec.encode, na_action="ignore")
-
-    return encode(text)
+    tokens = {i: raw(token) for token, i in ids.items()} | {i: t.encode() for t, i in special.items()}
+    return Codec(tokens, [(ids[a], ids[b], ids[a + b]) for a, b in merges], special)
 
 
 def decoded(packed: Column, codec: Codec) -> Column:
     """The texts of packed token ids; null stays null."""
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: codec.decode(np.frombuffer(i, dtype="<u4").tolist()), na_action="ignore")
+        return ids.map(codec.decode, na_action="ignore")
 
     return decode(packed)
 
 
 def tokenize(docs: DataFrame, codec: Codec) -> DataFrame:
-    """Add ``packed_ids`` (see :func:`encoded`) and ``n_tokens`` to documents.
+    """Add ``packed_ids``, ``n_tokens`` and ``decoded`` to documents.
 
-    Packed ids have the form in which training jobs map token files into memory.  Null texts
-    give null, empty ones no ids.  Input columns of these two names are replaced.
+    The ids are packed as little-endian 32-bit integers, the form in which training jobs map token
+    files into memory; ``decoded`` is the text that they stand for.  Null texts give null,
+    empty ones no ids.  Input columns with the names of added ones are replaced.
     """
     prepare_python(docs.sparkSession)
-    return docs.withColumn("packed_ids", encoded(F.col("text"), codec)) \
-        .withColumn("n_tokens", (F.octet_length("packed_ids") / 4).cast("long"))
+
+    @F.pandas_udf("packed_ids binary, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        packed = texts.map(codec.encode, na_action="ignore")
+        return pd.DataFrame({"packed_ids": packed, "decoded": packed.map(codec.decode, na_action="ignore")})
+
+    added = ["packed_ids", "n_tokens", "decoded"]
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("row"), encode("text").alias("coded"))
+    return rows.select("row.*", "coded.packed_ids", (F.octet_length("coded.packed_ids") / 4).cast("long").alias("n_tokens"),
+                       "coded.decoded")

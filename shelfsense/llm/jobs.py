@@ -124,9 +124,8 @@ def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary: str | None =
     """
     codec = byte_pairs.load_codec(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    out = byte_pairs.tokenize(docs, codec).withColumn("decoded", byte_pairs.decoded(F.col("packed_ids"), codec))
-    return out.select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"),
-                      F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.tokenize(docs, codec).select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"),
+                                                   F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:

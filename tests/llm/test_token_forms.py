@@ -60,7 +60,7 @@ def test_ids_equal_those_of_the_library(spark, vocabulary):
     got = out.withColumn("back", byte_pairs.decoded(F.col("packed_ids"), codec)).orderBy("doc_id").collect()
     ids = [np.frombuffer(r["packed_ids"], "<u4").tolist() for r in got[:len(texts)]]
     assert ids == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [r["back"] for r in got] == [*texts, None, ""]
+    assert [r["back"] for r in got] == [r["decoded"] for r in got] == [*texts, None, ""]
     assert [r["n_tokens"] for r in got] == [*map(len, ids), None, 0]
 
 
@@ -68,7 +68,7 @@ def test_scanned_and_heaped_merges_agree(vocabulary):
     codec, rng = byte_pairs.load_codec(vocabulary), random.Random(1)
     for _ in range(500):
         word = bytes(rng.choices(b"aeinrst th", k=rng.randrange(1, 80)))
-        assert codec.boundaries(word) == codec.long_boundaries(word)
+        assert codec.merged(word) == codec.merged_long(word)
 
 
 def test_transducer_numbers_sorted_terms():
