@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsense.operators import models, trees
+from shelfsense.operators.boosting import fit_boosted_trees
 from shelfsense.operators.evaluation import stratified_folds
 from shelfsense.plans.common import load
 from shelfsense.plans.modelling import _fit_or_load, _split, feature_rows
@@ -59,13 +60,9 @@ def _fit_base(spark, name: str, train: DataFrame, path: str):
         forest = trees.Forest.from_json(spark.read.text(path).first()[0])
     else:
         if name == "gbt":
-            s = models.GBT_SETTINGS
-            forest = trees.fit_boosted_trees(train, feats, "relevance", n_trees=s["n_trees"],
-                                             max_depth=s["max_depth"], learning_rate=s["learning_rate"],
-                                             l2=0.0, column_share=1.0, min_child=s["min_leaf"],
-                                             seed=s["seed"])
+            forest = fit_boosted_trees(train, feats, "relevance", path + "-state", l2=0.0, **models.GBT_SETTINGS)
         elif name == "regularized_boost":
-            forest = trees.fit_boosted_trees(train, feats, "relevance", **models.BOOST_SETTINGS)
+            forest = fit_boosted_trees(train, feats, "relevance", path + "-state", **models.BOOST_SETTINGS)
         else:
             forest = trees.fit_extra_trees(train, feats, "relevance", **models.EXTRA_TREES_SETTINGS)
         spark.createDataFrame([(forest.to_json(),)], "value STRING").coalesce(1) \
