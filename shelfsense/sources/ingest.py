@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsense.operators.catalog import tag_pairs
+from shelfsense.operators.catalog import ENRICHED_COLUMNS, enrich_pairs, tag_pairs
+from shelfsense.sources.files import read_catalog_csv, read_pairs_csv
 
 log = logging.getLogger(__name__)
 
@@ -105,3 +106,19 @@ def ingest_held_out_grades(grades: DataFrame, out_dir: str) -> IngestResult:
     n = quarantine.count()
     log.info("grade rows quarantined: %d", n)
     return IngestResult(spark.read.parquet(f"{out_dir}/grades"), quarantine, n)
+
+
+def enrich_exports(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Load the CSV exports of a shop and attach the catalogue to every valid pair.
+
+    ``export_dir`` has the folders ``judged_pairs``, ``unjudged_pairs``,
+    ``descriptions`` and ``attributes``.  The loaded tables, and the rows set
+    aside with their reason, are written to ``out_dir``.
+    """
+    pairs = ingest_pairs(read_pairs_csv(spark, f"{export_dir}/judged_pairs", labelled=True),
+                         read_pairs_csv(spark, f"{export_dir}/unjudged_pairs", labelled=False), out_dir)
+    attributes = ingest_attributes(read_catalog_csv(spark, f"{export_dir}/attributes", "attributes"), out_dir)
+    read_catalog_csv(spark, f"{export_dir}/descriptions", "descriptions") \
+        .write.mode("overwrite").parquet(f"{out_dir}/descriptions")
+    descriptions = spark.read.parquet(f"{out_dir}/descriptions")
+    return enrich_pairs(pairs.valid, descriptions, attributes.valid).select(*ENRICHED_COLUMNS)
