@@ -14,6 +14,8 @@ row per distinct title instead of one per pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,18 @@ def rare_title_tokens(pairs: DataFrame, threshold: float = 0.9, title: str = "pr
 
 
 def drop_stop_tokens(texts: DataFrame, stops: DataFrame, text: str = "product_title",
-                     out: str = "kept") -> DataFrame:
+                     out: str = "kept", base_stops: Sequence[str] = ()) -> DataFrame:
     """Each distinct text split on single spaces, minus tokens in ``stops.token``.
 
     The stop table grows with the vocabulary, so it is joined (not inlined):
     tokens are exploded with their position, anti-joined, and regrouped in
-    order.  ``out`` is '' when no token remains.
+    order.  ``out`` is '' when no token remains.  ``base_stops`` is a short list of
+    lower-case words that go too, whatever their case in the text.
     """
     distinct = texts.where(F.col(text).isNotNull()).select(text).distinct()
     toks = distinct.select(text, F.posexplode(space_tokens(text)).alias("pos", "token"))
+    if base_stops:
+        toks = toks.where(~F.lower("token").isin(list(base_stops)))
     kept = toks.join(stops.select("token").distinct(), "token", "left_anti")
     joined = (kept.groupBy(text)
               .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
@@ -66,7 +71,8 @@ def drop_stop_tokens(texts: DataFrame, stops: DataFrame, text: str = "product_ti
             .select(text, "tokens", F.array_join("tokens", " ").alias(out)))
 
 
-def modal_title_trigram(pairs: DataFrame, stops: DataFrame, n: int = 3) -> DataFrame:
+def modal_title_trigram(pairs: DataFrame, stops: DataFrame, n: int = 3,
+                        base_stops: Sequence[str] = ()) -> DataFrame:
     """Per query, the most frequent title n-gram over its pairs (every pair counts).
 
     Ties go to the smaller gram in code-point order.  A query whose titles
@@ -74,7 +80,7 @@ def modal_title_trigram(pairs: DataFrame, stops: DataFrame, n: int = 3) -> DataF
     """
     rows = pairs.where(F.col("search_term").isNotNull() & F.col("product_title").isNotNull())
     per = rows.groupBy("search_term", "product_title").agg(F.count(F.lit(1)).alias("_pairs"))
-    titles = drop_stop_tokens(per, stops, "product_title")
+    titles = drop_stop_tokens(per, stops, "product_title", base_stops=base_stops)
     grams = titles.select("product_title",
                           F.explode(contiguous_grams(F.col("tokens"), n, " ")).alias("gram"))
     counts = (per.join(grams, "product_title")
@@ -99,3 +105,16 @@ def query_expansion_hits(expanded: DataFrame) -> DataFrame:
         "id", "split",
         hit_count(toks, "product_title").alias("alter_in_title"),
         hit_count(toks, "product_description").alias("alter_in_description"))
+
+
+def query_rewrites(pairs: DataFrame, corrected: DataFrame, modal: DataFrame) -> DataFrame:
+    """``(search_term, corrected, alter_query)`` for every distinct query.
+
+    ``corrected`` maps lower-case queries to their corrected spelling, so queries
+    that differ in case alone are corrected alike.
+    """
+    queries = pairs.where(F.col("search_term").isNotNull()).select("search_term").distinct()
+    spelling = corrected.select(F.col("search_term").alias("_lower"), "corrected")
+    return (queries.withColumn("_lower", F.lower("search_term")).join(spelling, "_lower", "left")
+            .join(modal.select("search_term", "alter_query"), "search_term", "left")
+            .select("search_term", "corrected", "alter_query"))

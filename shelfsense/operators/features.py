@@ -101,6 +101,13 @@ def query_coverage_features(enriched: DataFrame) -> DataFrame:
         ratio(hit_count(toks, "brand"), q).alias("ratio_brand"))
 
 
+def caseless_match_features(enriched: DataFrame, rewrites: DataFrame) -> DataFrame:
+    """Words of the corrected query found in each text, whatever the case of either."""
+    rows = enriched.join(rewrites.select("search_term", "corrected"), "search_term", "left")
+    toks = eligible_query_tokens("corrected")
+    return rows.select("id", "split", *[hit_count(toks, F.lower(c)).alias(f"word_in_{k}") for k, c in HIT_FIELDS.items()])
+
+
 def match_features(enriched: DataFrame, keep=("id", "split", "product_uid", "relevance")) -> DataFrame:
     """The raw-text model inputs: lengths, hits, occurrences and ratios (NULL ratio as 0)."""
     base = enriched.select(*keep, *length_columns(), *hit_columns(), *occurrence_columns())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsense.functions import text as tx
 from shelfsense.functions.partitioning import spread
+from shelfsense.functions.stopwords import ENGLISH_STOP_WORDS
 from shelfsense.functions.text import whitespace_tokens
 from shelfsense.operators import catalog, cleaning, expansion, features, phrases, profile, spelling
 from shelfsense.plans.common import load, load_enriched, load_pairs, load_raw_pairs
@@ -296,6 +297,20 @@ def correct_query_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.correct_queries(load_raw_pairs(spark, data_dir), best_spelling(spark, data_dir))
 
 
+def query_rewrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct query with its spelling corrected whatever its case, and an expansion without filler words."""
+    pairs = load_raw_pairs(spark, data_dir)
+    lower = pairs.select(F.lower("search_term").alias("search_term"))
+    tokens = spelling.letter_tokens(lower)
+    best = spelling.best_spelling(tokens, spelling.spell_candidates(tokens, word_frequency_model(spark, data_dir)))
+    modal = expansion.modal_title_trigram(pairs, _rare(spark, data_dir), base_stops=ENGLISH_STOP_WORDS)
+    return expansion.query_rewrites(pairs, spelling.correct_queries(lower, best), modal)
+
+
+def caseless_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corrected query found in title, description, brand, bullets and colour, ignoring case."""
+    return features.caseless_match_features(load_enriched(spark, data_dir), query_rewrite_table(spark, data_dir))
+
 
 # -- ingest and evaluation ---------------------------------------------------
 
