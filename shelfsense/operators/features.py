@@ -82,16 +82,25 @@ def extended_ratio_features(enriched: DataFrame) -> DataFrame:
         ratio("query_in_bullet", q).alias("rate_bullet"))
 
 
-def query_coverage_features(enriched: DataFrame) -> DataFrame:
+def query_coverage_features(pairs: DataFrame, descriptions: DataFrame, brands: DataFrame) -> DataFrame:
     """Share of normalised query tokens found in normalised title, description, brand.
 
     Missing text reads as 'null'; every text goes through the glued-word
     split, unit and dimension rules (no spelling correction or stemming).
+    These are costly, so each text is normalised once and then joined to its pairs,
+    which multiply with a product's brand rows.
     """
-    norm = enriched.select(
-        "id", "product_uid",
-        *[normalize_text(fill_missing(c)).alias(c)
-          for c in ("search_term", "product_title", "product_description", "brand")])
+    def normal(texts: DataFrame, col: str) -> DataFrame:
+        return texts.withColumn(f"_{col}", normalize_text(fill_missing(col)))
+
+    rows = pairs.select("id", "product_uid", "search_term", "product_title")
+    for col in ("search_term", "product_title"):
+        texts = normal(rows.select(col).where(F.col(col).isNotNull()).distinct(), col)
+        rows = rows.join(texts, col, "left")
+    rows = rows.join(normal(descriptions.select("product_uid", "product_description"), "product_description"), "product_uid", "left") \
+        .join(normal(brands, "brand"), "product_uid", "left")
+    norm = rows.select("id", "product_uid", *[fill_missing(f"_{c}").alias(c) for c in (
+        "search_term", "product_title", "product_description", "brand")])
     toks = eligible_query_tokens("search_term")
     q = count_tokens("search_term")
     return norm.select(

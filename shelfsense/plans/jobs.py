@@ -105,7 +105,8 @@ def extended_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_coverage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of normalised query tokens found in normalised title, description, brand."""
-    return features.query_coverage_features(load_enriched(spark, data_dir))
+    pairs, attrs = load_pairs(spark, data_dir), load(spark, data_dir, "product_attrs")
+    return features.query_coverage_features(pairs, _descriptions(spark, data_dir), catalog.brand_lookup(attrs))
 
 
 def first_seen_brand_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,8 @@ def title_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous bigrams of every lower-cased product description."""
-    texts = _descriptions(spark, data_dir).where(F.col("product_description").isNotNull())
+    # dealt by product before the grams are made, so that they are counted where they are
+    texts = load(spark, data_dir, "product_texts").where(F.col("product_description").isNotNull()).repartition("product_uid")
     return phrases.gram_table(texts, ["product_uid"], whitespace_tokens(F.lower("product_description")),
                               lambda t: phrases.contiguous_grams(t, 2, " "))
 
