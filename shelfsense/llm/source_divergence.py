@@ -27,7 +27,7 @@ TERMS = 500_000
 #: Found terms that a task gathers before it counts them and passes the counts on.
 GATHERED = 4_000_000
 #: Shares (sources x terms) that are compared at a time.
-COMPARED = 400_000
+COMPARED = 40_000
 #: Shares are counted in billionths, with so many occurrences added to every term.
 SCALE, ADDED = 1_000_000_000, 5
 
