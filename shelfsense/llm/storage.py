@@ -21,6 +21,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """``stem``, lengthened until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def prepare_python(spark: SparkSession) -> None:
     """Ship this package to the executors and keep the batches sent to Python small."""
     ship_package(spark)
