@@ -11,10 +11,10 @@ from shelfsense.llm.storage import saved
 def _towards_minimum(links: DataFrame, node: str, other: str) -> DataFrame:
     """Give every row the smallest neighbour of its ``node``.
 
-    The minimum is pre-aggregated and joined back, so that the links of a
-    hub spread over many tasks.
+    The minimum is pre-aggregated, written and joined back: Spark can split the links
+    of a hub over many tasks only if no aggregate stands between shuffle and join.
     """
-    least = links.groupBy(node).agg(F.min(other).alias("least"))
+    least = saved(links.groupBy(node).agg(F.min(other).alias("least")), "components")
     return links.join(least, node)
 
 

@@ -211,12 +211,18 @@ def _rare_pairs(nodes: DataFrame, items: DataFrame, similarity: float) -> DataFr
     crossing = rare.groupBy("item").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
         .where(F.col("lo") != F.col("hi")).select("item")
     rare = saved(rare.join(crossing, "item", "left_semi"), "rare-shingles")
-    left, right = rare.alias("x"), rare.alias("y")
-    overlap = 1 + F.least("x.after", "y.after")
-    needed = (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6
-    return left.join(right, (F.col("x.item") == F.col("y.item")) & (F.col("x.component") < F.col("y.component"))
-                     & (overlap >= needed)) \
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    # sizes and places decide whether two sets can overlap enough, so their few combinations are
+    # compared first; sets that differ a little too much then never meet, however many there are
+    kinds = saved(rare.select("item", "size", "after").distinct(), "rare-shingles")
+    x, y = (kinds.select("item", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "after"))) for side in "xy")
+    overlap = 1 + F.least("after_x", "after_y")
+    needed = (F.col("size_x") + F.col("size_y")) * (similarity / (1 + similarity)) - 1e-6
+    fitting = saved(x.join(y, "item").where(overlap >= needed), "rare-shingles")
+    left, right = (rare.select("item", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "after", "node", "component")))
+                   for side in "xy")
+    return left.join(fitting, ["item", "size_x", "after_x"]).join(right, ["item", "size_y", "after_y"]) \
+        .where(F.col("component_x") < F.col("component_y")) \
+        .select(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -267,7 +273,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     named = signed.select("doc_id", "node").join(parts, "node", "left").join(degrees, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
-    least = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    # written first, so that Spark can split the rows of a large class in the join
+    least = saved(named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("class_id")),
+                  "classes")
     return named.join(least, "component", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("node").alias("text_key"),
         F.coalesce("links", F.lit(0)).cast("long").alias("links"))

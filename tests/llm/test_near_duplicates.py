@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsense.llm import near_duplicates as nd
 from shelfsense.llm.components import connected_components
@@ -98,6 +99,14 @@ def test_rare_pairs_leave_no_similar_pair_out(spark):
     assert all(a % 7 != b % 7 for a, b in found)
 
 
+def test_sets_just_too_different_are_not_tried(spark):
+    # forty elements each, 35 of them common to all: no pair reaches 0.8, and none may be proposed
+    items = spark.range(3000).select(F.col("id").alias("node"), F.concat(
+        F.sequence(F.lit(-35), F.lit(-1)), F.sequence(F.col("id") * 5, F.col("id") * 5 + 4)).alias("items"))
+    nodes = items.select("node", F.col("node").alias("component"))
+    assert nd._rare_pairs(nodes, items, 0.8).isEmpty()
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
