@@ -5,7 +5,7 @@ measurement become typed placeholders.  Windows of template words, and of plain
 lower-case words, are joined by hash, and matches on one diagonal form an
 alignment.  Its literal windows always count, the others if the slots in matched windows are filled
 consistently: the same value in the benchmark always stands for the same value in
-the document, and a value that the document keeps stands for no other one.
+the document.
 Everything runs as Spark expressions.
 """
 
@@ -115,10 +115,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     judged = both.select("doc_id", "doc_key", "item_id", "item_words", "found",
                          F.filter("found", lambda at: lower(ours(at)) == lower(theirs(at))).alias("literal"),
                          F.array_distinct(F.flatten(filled)).alias("slots"))
-    kept = F.filter("slots", lambda p: p["ours"] == p["theirs"])["theirs"]
     # "slots" holds distinct pairs: no benchmark value may stand in two of them
-    consistent = (F.size(F.array_distinct("slots.ours")) == F.size("slots")) \
-        & ~F.exists("slots", lambda p: (p["ours"] != p["theirs"]) & F.array_contains(kept, p["theirs"]))
+    consistent = F.size(F.array_distinct("slots.ours")) == F.size("slots")
     counted = judged.withColumn("counted", F.when(consistent, F.col("found")).otherwise(F.col("literal")))
     return (counted.where(F.size("counted") > 0)
             .groupBy("doc_id", "doc_key", "item_id", "item_words").agg(

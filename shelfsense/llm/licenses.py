@@ -8,43 +8,21 @@ template that was found and its place in the text.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import groupby
+
 import pandas as pd
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsense.llm.license_texts import TEMPLATES
 from shelfsense.llm.storage import prepare_python
 
 WINDOW, GUARANTEE, BAND = 3, 4, 6
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
-#: Notices by SPDX identifier, as their licenses ask to place them in a work.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
-                "version 2 of the License, or (at your option) any later version"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-]
-
 
 def _hashes(words: list[str]) -> list[int]:
     return [xxhash.xxh64_intdigest(" ".join(words[i: i + WINDOW])) for i in range(max(0, len(words) - WINDOW + 1))]
@@ -62,27 +40,46 @@ def align(template: list[str], words: list[str], shift: int) -> tuple[int, int,
     Word ``i`` of the template may stand up to ``BAND`` places off ``shift + i``.  Of equally
     good alignments the one that ends first and starts last is taken.
     """
-    none = (0, 0, 0)
     # best alignment so far by the last place used: (words matched, -length, first place)
     best: dict[int, tuple[int, int, int]] = {}
-    for i, word in enumerate(template):
+    # of the alignments that end before the band: the one to continue, and the one to report with its last place
+    before, result = (0, 0, 0), (0, 0, 0, 0)
+    for i in range(len(template) + 1):
+        low = shift + i - BAND if i < len(template) else len(words)
+        for at in [k for k in best if k < low]:
+            value = best.pop(at)
+            before = max(before, value, key=lambda v: (v[0], v[2]))
+            result = max(result, (*value, at), key=lambda v: (v[0], v[1], -v[3]))
         new = {}
-        for at in range(max(0, shift + i - BAND), min(len(words), shift + i + BAND + 1)):
-            if words[at] == word:
-                n, _, start = max((v for k, v in best.items() if k < at), default=none, key=lambda v: (v[0], v[2]))
+        for at in range(max(0, low), min(len(words), shift + i + BAND + 1)):
+            if i < len(template) and words[at] == template[i]:
+                n, _, start = max((before, *(v for k, v in best.items() if k < at)), key=lambda v: (v[0], v[2]))
                 start = start if n else at
                 new[at] = (n + 1, start - at, start)
         for at, value in new.items():
-            best[at] = max(value, best.get(at, none))
-    if not best:
-        return none
-    last, (n, _, start) = max(best.items(), key=lambda kv: (*kv[1][:2], -kv[0]))
+            best[at] = max(value, best.get(at, value))
+    n, _, start, last = result
     return n, start, last
 
 
+def _one_of(texts: list[str]) -> str:
+    """A pattern for texts that begin with one of ``texts``; common beginnings are tried once."""
+    if len(texts) == 1 or "" in texts:
+        return min(texts)
+    return "(?:" + "|".join(letter + _one_of([t[1:] for t in own])
+                            for letter, own in groupby(sorted(texts), key=lambda t: t[0])) + ")"
+
+
+def numbers(words: list[str]) -> Counter[str]:
+    return Counter(w for w in words if w.isdecimal())
+
+
 def scan(text: str, index: dict[int, list[tuple[int, int]]], templates: list[tuple[str, list[str]]],
          min_coverage: float) -> list[dict[str, object]]:
-    """The notices of a text; of overlapping ones the longest match counts."""
+    """The notices of a text; of overlapping ones the longest match with the fewest foreign words counts.
+
+    Numbers tell versions apart, so a notice must hold all those of its template.
+    """
     spots = list(_WORD.finditer(text))
     words = [m.group().lower() for m in spots]
     tried, found = set(), []
@@ -93,8 +90,9 @@ def scan(text: str, index: dict[int, list[tuple[int, int]]], templates: list[tup
             tried.add((number, (at - place) // BAND))
             name, template = templates[number]
             n, start, last = align(template, words, at - place)
-            if n / len(template) >= min_coverage:
-                found.append((n, n / len(template), -start, last, name))
+            if n / len(template) >= min_coverage and numbers(template) <= numbers(words[start: last + 1]):
+                foreign = last + 1 - start - n
+                found.append((n - foreign, n / len(template), -start, last, name))
     out: list[dict[str, object]] = []
     taken: list[tuple[int, int]] = []
     for _, share, start, last, name in sorted(found, reverse=True):
@@ -120,7 +118,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     # a text without any indexed window cannot hold a notice; this spares most texts the scan
     windows = sorted({" ".join(words[p: p + WINDOW]) for _, words in known for p in winnowed(_hashes(words))})
     plain = F.regexp_replace(F.concat(F.lit(" "), F.lower("text")), r"[^\p{L}\p{M}\p{N}]+", " ")
-    possible = plain.rlike(f" (?:{'|'.join(windows)})")
+    possible = plain.rlike(f" {_one_of(windows)}")
 
     @F.pandas_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def notices(texts: pd.Series) -> pd.Series:
