@@ -65,7 +65,8 @@ TEMPLATES = [
     ("ISC", f"{_ISC_GRANT}\n{_ISC_DISCLAIMER}"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    *((spdx, f"licensed under the GNU {name}, version {version}") for spdx, name, version in _GNU),
+    *((spdx, f"{start} under the GNU {name}, version {version}") for start in ("licensed", "This work is licensed")
+      for spdx, name, version in _GNU),
     *((spdx, f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of "
              "the License, or (at your option) any later version") for spdx, name, version in _GNU),
     *((spdx, f"GNU {name} Version {version}, Everyone is permitted to copy and distribute verbatim copies of this license document, "

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from shelfsense.llm.storage import prepare_python
+from shelfsense.llm.storage import prepare_python, unused_name
 
 MARK = "▁"
 _UNIGRAM, _BPE = 1, 2
@@ -132,7 +132,7 @@ def tokenize(docs: DataFrame, model: Codec) -> DataFrame:
         back = shared.value.decode(ids)
         return pd.DataFrame({"ids": ids, "restored": [a == b for a, b in zip(given, back, strict=True)]})
 
-    known = F.col("text").isNotNull()
-    return docs.withColumn("_coded", coded("text")).withColumns({
-        "token_ids": F.when(known, F.col("_coded.ids")),
-        "restored": F.when(known, F.col("_coded.restored"))}).drop("_coded")
+    name, known = unused_name(docs, "coded"), F.col("text").isNotNull()
+    return docs.withColumn(name, coded("text")).withColumns({
+        "token_ids": F.when(known, F.col(name)["ids"]),
+        "restored": F.when(known, F.col(name)["restored"])}).drop(name)
