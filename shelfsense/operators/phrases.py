@@ -2,8 +2,7 @@
 
 Each job turns a text column into ``(key..., gram, n)`` rows.  Grams are
 generated inside the JVM with ``sequence``/``transform`` over the token
-array, exploded, and counted with a partial (map-side) aggregation, so a
-text's grams never leave its task before being combined.
+array and counted within it, so a text's grams never leave its task.
 
 Back-off: a text with fewer tokens than the gram order gives one gram of
 all its tokens (where the job backs off); a text without tokens gives none.
@@ -30,7 +29,7 @@ def contiguous_grams(tokens: Column, n: int, sep: str = " ", backoff: bool = Tru
         raise ValueError("gram order must be at least 1")
     size = F.size(tokens)
     grams = F.transform(_seq(F.lit(1), size - n + 1),
-                        lambda i: F.array_join(F.slice(tokens, i, F.lit(n)), sep))
+                        lambda i: F.concat_ws(sep, *[F.get(tokens, i + (k - 1)) for k in range(n)]))
     if not backoff:
         return grams
     return F.when((size > 0) & (size < n), F.array(F.array_join(tokens, sep))).otherwise(grams)
@@ -94,11 +93,22 @@ def mixed_grams(tokens: Column, orders: Sequence[int] = (1, 2, 3), sep: str = "
 
 def gram_table(df: DataFrame, keys: Sequence[str], tokens: Column | str, grams_of,
                gram_col: str = "gram", count_col: str = "n") -> DataFrame:
-    """Explode ``grams_of(tokens)`` per row and count per ``(keys, gram)``.
+    """``(keys..., gram, n)``: how often each gram of ``grams_of(tokens)`` occurs in the rows of equal ``keys``.
 
-    The token array is projected as a column first, so gram expressions
-    that index into it read the array instead of re-tokenising the text.
+    The rows of equal keys are brought together first, so that only texts are
+    shuffled.  Their grams are then sorted and counted as one array: no task holds a
+    table of the grams of all its texts, which would outgrow its memory.
+    Arrays are projected as columns first, so expressions that index into them
+    read them instead of computing them again.
     """
-    toks = df.select(*keys, col_(tokens).alias("_toks"))
-    g = toks.select(*keys, F.explode(grams_of(F.col("_toks"))).alias(gram_col))
-    return g.groupBy(*keys, gram_col).agg(F.count(F.lit(1)).alias(count_col))
+    rows = (df.select(*keys, col_(tokens).alias("_toks"))
+            .groupBy(*keys).agg(F.collect_list("_toks").alias("_texts"))
+            .select(*keys, F.sort_array(F.flatten(F.transform("_texts", grams_of))).alias("_grams")))
+    size = F.size("_grams")
+    rows = rows.select(*keys, "_grams", F.filter(
+        _seq(F.lit(0), size - 1),
+        lambda i: (i == 0) | (F.get("_grams", i) != F.get("_grams", i - 1))).alias("_starts"))
+    runs = F.transform("_starts", lambda start, i: F.struct(
+        F.get("_grams", start).alias(gram_col),
+        (F.coalesce(F.get("_starts", i + 1), size) - start).cast("bigint").alias(count_col)))
+    return rows.select(*keys, F.inline(runs))

@@ -1,11 +1,13 @@
 """Operators on small rows built here, including odd ones (NULLs, repeats, ties)."""
 
 import itertools
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfsense.functions.text import whitespace_tokens
 from shelfsense.operators import catalog, evaluation, expansion, phrases, profile, spelling
 from shelfsense.operators.features import first_seen_codes
 
@@ -205,3 +207,11 @@ def test_spread_only_repartitions_narrow_inputs(spark):
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
     keyed = spread(narrow.withColumnRenamed("id", "k"), "k")
     assert keyed.rdd.getNumPartitions() == slots and keyed.count() == 100
+
+
+def test_grams_are_counted_within_their_text(spark):
+    df = spark.createDataFrame([(1, "a b a b"), (1, "a b"), (2, "x"), (3, ""), (None, "a b"), (4, None)], "k int, t string")
+    table = phrases.gram_table(df, ["k"], whitespace_tokens("t"), lambda t: phrases.contiguous_grams(t, 2))
+    assert {tuple(r) for r in table.collect()} == {(1, "a b", 3), (1, "b a", 1), (2, "x", 1), (None, "a b", 1)}
+    # an aggregation by gram would hold all grams of a task at once
+    assert not re.search(r"Aggregate \[[^\]]*gram", table._jdf.queryExecution().optimizedPlan().toString())
