@@ -224,3 +224,12 @@ def test_tokens_equal_those_of_sentencepiece(spark, data_root):
     assert ids == original.encode(texts) and model.decode(ids) == texts
     out = sentencepiece_codec.tokenize(frame(spark, [(1, None, "x"), (2, "", "x"), (3, "One two", "x")]), model).collect()
     assert [r["restored"] for r in out] == [None, True, True] and [r["token_ids"] for r in out][:2] == [None, []]
+
+
+def test_usual_cross_entropy_comes_from_every_text(spark):
+    # words made up for the test
+    texts = [f"{'ab' * (i % 7 + 1)} {'cde' * (i % 5 + 1)} {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(5000)]
+    frame = spark.createDataFrame([("xx", t) for t in texts], "lang string, text string")
+    model = language_id.fit(frame)
+    letters = [r.t for r in frame.select(language_id.letters_only(F.col("text")).alias("t")).collect()]
+    assert abs(model.typical["xx"][0] - model.score(letters)["cross_entropy"].mean()) < 1e-9
