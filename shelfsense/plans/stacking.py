@@ -23,7 +23,6 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from shelfsense.operators import models, trees
 from shelfsense.operators.boosting import fit_boosted_trees
 from shelfsense.operators.evaluation import stratified_folds
 from shelfsense.plans.common import load
-from shelfsense.plans.modelling import _fit_or_load, _split, feature_rows
+from shelfsense.plans.modelling import _split, feature_rows
 from shelfsense.session import job_dir, path_exists, ship_package
 
 log = logging.getLogger(__name__)
@@ -52,10 +51,6 @@ META_GRID = {
 def _fit_base(spark, name: str, train: DataFrame, path: str):
     """Fit (or reload) one base model; returns a function scoring a DataFrame."""
     feats = list(models.MATCH_FEATURES)
-    if name == "random_forest":
-        model = _fit_or_load(spark, path, models.forest_estimator(**models.FOREST_SETTINGS),
-                             RandomForestRegressionModel, train)
-        return lambda df: models.predictions(model, df)
     if path_exists(spark, path + "/_SUCCESS"):
         forest = trees.Forest.from_json(spark.read.text(path).first()[0])
     else:
@@ -63,6 +58,8 @@ def _fit_base(spark, name: str, train: DataFrame, path: str):
             forest = fit_boosted_trees(train, feats, "relevance", path + "-state", l2=0.0, **models.GBT_SETTINGS)
         elif name == "regularized_boost":
             forest = fit_boosted_trees(train, feats, "relevance", path + "-state", **models.BOOST_SETTINGS)
+        elif name == "random_forest":
+            forest = trees.fit_random_forest(train, feats, "relevance", **models.FOREST_SETTINGS)
         else:
             forest = trees.fit_extra_trees(train, feats, "relevance", **models.EXTRA_TREES_SETTINGS)
         spark.createDataFrame([(forest.to_json(),)], "value STRING").coalesce(1) \
