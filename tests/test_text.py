@@ -78,3 +78,20 @@ def test_stem_texts(spark, text, stems):
     from shelfsense.operators.cleaning import stem_texts
     df = spark.createDataFrame([(1, text)], "k int, t string")
     assert stem_texts(df, ["k"], "t", "s").collect()[0].s == stems
+
+
+def test_texts_are_stemmed_without_a_shuffle(spark):
+    from shelfsense.operators.cleaning import stem_texts
+    df = spark.createDataFrame([(1, "running dogs"), (2, None)], "k int, t string")
+    out = stem_texts(df, ["k"], "t", "s")
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.k: r.s for r in out.collect()} == {1: "run dog", 2: ""}
+
+
+@pytest.mark.parametrize("text,want", [
+    ("U.S.A steelDoor end.Next", "u s.a steel door end next"),
+    ("12in x 3.5 FT.", "12in. xby 3.5 f t."), ("5'' 7sq ft", "5in. ' 7sq.ft. "), ("2*4 by 6", "2 xby 4 xby 6")])
+def test_rules_side_by_side(spark, text, want):
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(normalize_text("t").alias("n")).first().n
+    assert got == want
