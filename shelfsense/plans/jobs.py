@@ -16,6 +16,7 @@ from shelfsense.functions.stopwords import ENGLISH_STOP_WORDS
 from shelfsense.functions.text import whitespace_tokens
 from shelfsense.operators import catalog, cleaning, expansion, features, phrases, profile, spelling
 from shelfsense.plans.common import load, load_enriched, load_pairs, load_raw_pairs
+from shelfsense.session import shared_dir
 
 
 # -- catalogue ---------------------------------------------------------------
@@ -415,8 +416,10 @@ def title_lsa_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     idf = vectors.fit_idf(judged, "product_title")
     pairs = load_raw_pairs(spark, data_dir).select("id", "split", "product_title")
     titles = pairs.where(F.col("product_title").isNotNull()).select("product_title").distinct()
+    shared_dir(spark)
+    # used twice, by the fit and for the embedding
     weights = vectors.tfidf_weights(titles, ["product_title"], "product_title", idf) \
-        .withColumnRenamed("product_title", "doc")
+        .withColumnRenamed("product_title", "doc").checkpoint(eager=True)
     mult = (judged.where(F.col("product_title").isNotNull()).groupBy("product_title")
             .agg(F.count(F.lit(1)).alias("mult")).withColumnRenamed("product_title", "doc"))
     fit_entries = weights.join(mult.select("doc"), "doc", "left_semi")
